@@ -19,11 +19,14 @@ log = logging.getLogger(__name__)
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str = "logweave") -> SparkSession:
+def build_local_session(
+    cores: str = "*", shuffle_partitions: int = 8, app_name: str = "logweave", driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with UTC time, adaptive execution and no web UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
