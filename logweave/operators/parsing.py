@@ -144,7 +144,11 @@ def parse_lines(lines: DataFrame, fmt: str | Column = "auto") -> DataFrame:
         if n == "status":
             v = v.cast("int")
         out.append(v.alias(n))
-    return df.select(*keep, *out, "format", "reject_reason")
+    # The result leaves through a one-row generator: filters on parsed or
+    # derived columns stay above it instead of being copied into (and
+    # re-evaluated inside) the parsing projections below.
+    row = F.struct(*[F.col(c) for c in keep], *out, F.col("format"), F.col("reject_reason"))
+    return df.select(F.inline(F.array(row)))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
-    BooleanType,
     LongType,
     IntegerType,
     StringType,
@@ -116,4 +115,11 @@ QUARANTINE = StructType(
     ]
 )
 
-FLAGS = StructType([StructField("is_bot", BooleanType())])
+FORMATS = StructType(
+    [
+        StructField("file", StringType()),
+        StructField("traefik_hits", LongType()),
+        StructField("combined_hits", LongType()),
+        StructField("format", StringType()),
+    ]
+)
