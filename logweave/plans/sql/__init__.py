@@ -10,10 +10,14 @@ from __future__ import annotations
 from importlib import resources
 
 
+SQL_PACKAGES = ("logweave.plans.sql", "logweave.operators.sql")
+
+
 def reference_sql() -> dict[str, str]:
-    """Report name to SQL text, for every ``.sql`` file of this package."""
+    """Job name to SQL text, for every ``.sql`` file of the SQL packages."""
     out = {}
-    for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    for package in SQL_PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
     return dict(sorted(out.items()))
