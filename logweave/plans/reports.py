@@ -447,7 +447,8 @@ def latency_percentiles(latency: DataFrame, scope: Scope) -> DataFrame:
     for name, p in PERCENTILES:
         thr = F.floor(F.col("_total").cast("double") * F.lit(p))
         rank = F.min(F.when(F.col("_run") >= thr, F.col("_rank")))
-        aggs.append(F.coalesce(W.bucket_representative(rank), F.lit(0)).cast("bigint").alias(name))
+        value = F.when(rank.isNull(), F.lit(0)).otherwise(W.bucket_representative(rank))
+        aggs.append(value.cast("bigint").alias(name))
     return run.agg(*aggs)
 
 
