@@ -8,12 +8,14 @@
 3. The ids go back to their blocks, where the positions turn into token ids.
 
 Between the steps travel packed columns, which are several times smaller than
-one row per word. Decoding looks every id up in the table of token bytes.
+one row per word. The positions, the bulk of it, don't travel: each block leaves
+them in a file of the shared folder and picks them up in the last step. Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -26,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from logweave.llm.common import checkpointed, small_batches, text_of
+from logweave.llm.common import checkpointed, small_batches, storage, text_of
 from logweave.llm.words import spaced_words
+from logweave.session import fresh_work_dir
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,15 +96,24 @@ class _Block:
         self.codes.append(np.fromiter(map(self.places.__getitem__, words), np.uint32, len(words)))
         self.chars += len(text)
 
-    def rows(self, block: int, parts: int) -> Iterator[tuple[int, int, bytes]]:
-        """The word lists by part, and as part -1 the documents. High and low bytes are packed apart."""
+    def rows(self, block: int, parts: int, folder: str) -> Iterator[tuple[int, int, bytes]]:
+        """The word lists by part, and as part -1 the file with the documents.
+
+        High and low bytes are packed apart. Each attempt of a task writes
+        files of its own, and only its own rows name them.
+        """
         words = np.array([*self.places, None], dtype=object)[:-1]
         part = np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) % parts for w in words), np.int32, len(words))
         codes = np.concatenate([*self.codes, np.empty(0, np.uint32)])
         planes = {f"byte{k}": pa.array([(codes >> np.uint32(8 * k)).astype(np.uint8).tobytes()], pa.large_binary()) for k in range(4)}
-        yield block, -1, _pack(
+        packed = _pack(
             doc_ids=pa.array([self.ids], pa.list_(pa.int64())), lengths=pa.array([[len(c) for c in self.codes]], pa.list_(pa.int64())),
             parts=pa.array([part], pa.list_(pa.int32())), **planes)
+        store, path = storage(folder)
+        name = f"{block}-{uuid.uuid4().hex}"
+        with store.open_output_stream(f"{path}/{name}") as out:
+            out.write(packed)
+        yield block, -1, name.encode()
         order = np.argsort(part, kind="stable")
         for mine in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(mine):
@@ -113,7 +125,7 @@ def _rows_to_batch(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(part, pa.int32()), pa.array(packed, pa.binary())], ["block", "part", "packed"])
 
 
-def _to_blocks(parts: int):
+def _to_blocks(parts: int, folder: str):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -122,10 +134,10 @@ def _to_blocks(parts: int):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 block.add(doc_id, text.as_py())
                 if block.chars >= BLOCK_CHARS:
-                    yield from (_rows_to_batch([row]) for row in block.rows(number, parts))
+                    yield from (_rows_to_batch([row]) for row in block.rows(number, parts, folder))
                     number, block = number + 1, _Block()
         if block.ids:
-            yield from (_rows_to_batch([row]) for row in block.rows(number, parts))
+            yield from (_rows_to_batch([row]) for row in block.rows(number, parts, folder))
 
     return split
 
@@ -153,24 +165,31 @@ def _numbers(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch.column(name).flatten().to_numpy(zero_copy_only=False)
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's ids come by ascending part and its documents last."""
-    ids, lengths = [], []
-    for batch in batches:
-        for part, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-            row = _unpack(packed)
-            if part >= 0:
-                ids.append(_numbers(row, "ids"))
-                lengths.append(_numbers(row, "lengths"))
-                continue
-            values = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
-            sizes = np.concatenate([*lengths, np.empty(0, np.int32)]).astype(np.int64)
-            order = np.argsort(_numbers(row, "parts"), kind="stable")
-            starts, size = np.empty_like(sizes), np.empty_like(sizes)
-            starts[order], size[order] = sizes.cumsum() - sizes, sizes
-            planes = [np.frombuffer(row.column(f"byte{k}")[0].as_py(), np.uint8) for k in range(4)]
-            yield from _documents(row.column("doc_ids").flatten(), _numbers(row, "lengths"), planes, values, starts, size)
-            ids, lengths = [], []
+def _assemble(folder: str):
+    """Each block's ids come by ascending part and the name of its documents last."""
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = storage(folder)
+        ids, lengths = [], []
+        for batch in batches:
+            for part, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if part >= 0:
+                    row = _unpack(packed)
+                    ids.append(_numbers(row, "ids"))
+                    lengths.append(_numbers(row, "lengths"))
+                    continue
+                with store.open_input_stream(f"{path}/{packed.decode()}") as file:
+                    row = _unpack(file.read())
+                values = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.int32)
+                sizes = np.concatenate([*lengths, np.empty(0, np.int32)]).astype(np.int64)
+                order = np.argsort(_numbers(row, "parts"), kind="stable")
+                starts, size = np.empty_like(sizes), np.empty_like(sizes)
+                starts[order], size[order] = sizes.cumsum() - sizes, sizes
+                planes = [np.frombuffer(row.column(f"byte{k}")[0].as_py(), np.uint8) for k in range(4)]
+                yield from _documents(row.column("doc_ids").flatten(), _numbers(row, "lengths"), planes, values, starts, size)
+                ids, lengths = [], []
+
+    return assemble
 
 
 def _documents(doc_ids: pa.Array, words: np.ndarray, planes: list[np.ndarray], values: np.ndarray, starts: np.ndarray, size: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -200,13 +219,16 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     spark = docs.sparkSession
     small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = fresh_work_dir(spark, "word-places")
+    store, path = storage(folder)
+    store.create_dir(path, recursive=True)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
-    blocks = checkpointed(texts.mapInArrow(_to_blocks(parts), PACKED))
+    blocks = checkpointed(texts.mapInArrow(_to_blocks(parts, folder), PACKED))
     by_word = blocks.filter("part >= 0").repartition(parts, "part").sortWithinPartitions("part")
     ids = by_word.mapInArrow(_encode_words(ranks), PACKED)
     back = ids.unionByName(blocks.filter("part < 0")).repartition(parts, "block")
     last = F.when(F.col("part") < 0, F.lit(2**31 - 1)).otherwise(F.col("part"))
-    return back.sortWithinPartitions("block", last).mapInArrow(_assemble, "doc_id long, ids array<int>")
+    return back.sortWithinPartitions("block", last).mapInArrow(_assemble(folder), "doc_id long, ids array<int>")
 
 
 def decoded(ids: Column, ranks: str) -> Column:

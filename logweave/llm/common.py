@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -19,6 +22,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def storage(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", folder))
+
+
 def small_batches(spark: SparkSession) -> None:
     """Lower the rows of an Arrow batch to ``BATCH_ROWS``, unless they are fewer already."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 BORDER = re.compile(r"(?<=\S)(?= \S)")
-LOOSE = re.compile(r" \s|\s ")
 
 
 def spaced_words(text: str) -> list[str]:
@@ -14,7 +13,7 @@ def spaced_words(text: str) -> list[str]:
     A single space between two visible characters always begins a new match
     of the split pattern, so the pieces can be encoded one by one.
     """
-    if LOOSE.search(text) or text[:1] == " " or text[-1:] == " ":
-        return BORDER.split(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + w for w in rest]]
+    even = text.replace("\n", "").isprintable() and not ("  " in text or " \n" in text or "\n " in text)
+    if even and text[:1] != " " and text[-1:] != " ":
+        return text.replace(" ", "\0 ").split("\0")
+    return BORDER.split(text)
