@@ -16,6 +16,7 @@ places within the whole corpus.
 
 from __future__ import annotations
 
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,13 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logweave.llm.common import small_batches, text_of
+from logweave.llm.common import small_batches, storage, text_of
 from logweave.llm.words import spaced_words
 
 NO_ID = -(2**63)
 INDEX = "part int, docs long, tokens long, width int, first_doc long, first_token long"
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
+#: Punctuation that the split pattern always parts from a letter before it.
+TAIL = string.punctuation.replace("'", "")
 
 
 class _Words(dict):
@@ -44,32 +47,55 @@ class _Words(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        [self.line_feed] = self._ids("\n")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [spaced_words(t) if t else [] for t in texts]
         if len(self) > REMEMBERED:
-            self.clear()
-        unknown = list({w for words in split for w in words}.difference(self))
-        for word, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.dtype).tobytes()
+            for word in [*self][REMEMBERED // 2 :]:  # frequent words were met first
+                del self[word]
+        parted, new = [], set()
+        for word in set().union(*split).difference(self):
+            core = word.rstrip(TAIL)
+            if core != word and core[-1:].isalpha():
+                parted.append((word, core, word[len(core):]))
+                new.add(core)
+                new.add(word[len(core):])
+            else:
+                new.add(word)
+        self._learn([w for w in new if w not in self])
+        for word, core, tail in parted:
+            self[word] = self[core] + self[tail]
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in long runs, one to a line: between visible characters a line feed is a match of its own."""
+        lines = [w for w in words if w.isprintable() and w[-1:] != " "]
+        for at in range(0, len(lines), 1000):
+            run = lines[at : at + 1000]
+            ids = np.array(self._ids("\n".join(run)), self.dtype)
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(run, [*(np.flatnonzero(ids == self.line_feed) * self.dtype.itemsize).tolist(), len(raw)], strict=True):
+                self[word] = raw[start:end]
+                start = end + self.dtype.itemsize
+        for word in set(words).difference(lines):
+            self[word] = np.array(self._ids(word), self.dtype).tobytes()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _words(path: str) -> _Words:
     return _Words(path)
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
-
-
 def _writer(folder: str, tokenizer: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         words, part = _words(tokenizer), TaskContext.get().partitionId()
-        store, path = _store(folder)
+        store, path = storage(folder)
         end = np.array([end_id], words.dtype).tobytes()
         # A repeated attempt writes files of its own, and the last to finish puts them in place.
         attempt = f"{path}/{part}-{uuid.uuid4().hex}"
@@ -108,7 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     """
     spark = docs.sparkSession
     small_batches(spark)
-    store, path = _store(folder)
+    store, path = storage(folder)
     store.create_dir(path, recursive=True)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -124,7 +150,7 @@ def _open(store: fs.FileSystem, path: str) -> pa.NativeFile:
 
 def _documents(folder: str, part: int, width: int, rows: int = 1000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, offsets (one more) and tokens of some documents of a part at a time."""
-    store, path = _store(folder)
+    store, path = storage(folder)
     with _open(store, f"{path}/{part}.docs") as docs, _open(store, f"{path}/{part}.offsets") as offsets, _open(store, f"{path}/{part}.tokens") as tokens:
         for at in range(0, docs.size(), 8 * rows):
             ids = np.frombuffer(docs.read_at(min(8 * rows, docs.size() - at), at), "<i8")
