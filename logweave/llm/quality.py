@@ -23,6 +23,8 @@ from logweave.llm.common import checkpointed, small_batches, text_of
 
 #: Feature slots of the hashed text.
 SLOTS = 1 << 20
+#: Standard deviations by which a feature's documents must differ from all others.
+LEAST_CONTRAST = 3.5
 
 
 def features(text: str) -> list[int]:
@@ -125,7 +127,7 @@ def train(docs: DataFrame, ratings: DataFrame, grades: int = 3, sample_rows: int
     in either are skipped. At most ``sample_rows`` ratings are used, chosen by
     a hash of their id. For each threshold the ``n_slots`` features that tell
     best which documents on its lower side also pass it keep a weight, if they
-    occur in 5 documents or more. So what is gathered for the fit is bounded,
+    occur in 5 documents or more and hardly differ by chance. So what is gathered for the fit is bounded,
     however long the documents are.
     """
     small_batches(docs.sparkSession)
@@ -146,8 +148,8 @@ def train(docs: DataFrame, ratings: DataFrame, grades: int = 3, sample_rows: int
         if not share or share == 1:
             continue
         by_slot = below.select("passes", F.explode("slots").alias("slot")).groupBy("slot").agg(F.count("*").alias("n"), F.sum("passes").alias("s"))
-        contrast = F.abs(F.col("s") - F.col("n") * F.lit(share)) / F.sqrt("n")
-        chosen += [r.slot for r in by_slot.filter("n >= 5").orderBy(contrast.desc(), "slot").limit(n_slots).collect()]
+        contrast = F.abs(F.col("s") - F.col("n") * F.lit(share)) / F.sqrt(F.col("n") * F.lit(share * (1 - share)))
+        chosen += [r.slot for r in by_slot.filter((F.col("n") >= 5) & (contrast >= LEAST_CONTRAST)).orderBy(contrast.desc(), "slot").limit(n_slots).collect()]
     chosen = list(dict.fromkeys(chosen))
     place = {slot: i for i, slot in enumerate(chosen)}
     kept = F.array_intersect("slots", F.lit(chosen).cast("array<int>"))
