@@ -51,9 +51,9 @@ def _lines(spark, d):
     return _t(spark, d, "access_lines")
 
 
-def _labelled(spark, d) -> DataFrame:
+def _labelled(spark, d, repeats: bool = False) -> DataFrame:
     """Requests of all lines parsed per line, with every label."""
-    return RU.labelled_requests(_lines(spark, d), salt_of(spark))
+    return RU.labelled_requests(_lines(spark, d), salt_of(spark), repeats=repeats)
 
 
 # ------------------------------------------------------------ parse & label
@@ -120,11 +120,11 @@ def rollup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollup_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RU.rollup_visitors(_labelled(spark, tables_dir))
+    return RU.rollup_visitors(_labelled(spark, tables_dir, repeats=True))
 
 
 def rollup_scanners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RU.rollup_scanners(_labelled(spark, tables_dir))
+    return RU.rollup_scanners(_labelled(spark, tables_dir, repeats=True))
 
 
 def rollup_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +220,14 @@ def bandwidth_daily(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
     return R.bandwidth_daily(_rq(spark, tables_dir), scope)
 
 
+def bandwidth_hourly(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
+    return R.bandwidth_hourly(_rq(spark, tables_dir), scope)
+
+
+def hourly_traffic_overlay(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
+    return R.hourly_traffic_overlay(_rq(spark, tables_dir), _vs(spark, tables_dir), scope)
+
+
 def traffic_overlay(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
     return R.traffic_overlay(_rq(spark, tables_dir), _vs(spark, tables_dir), scope)
 
@@ -344,6 +352,10 @@ def latency_series(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
     return R.latency_series(_rq(spark, tables_dir), scope, daily=True)
 
 
+def latency_series_hourly(spark, tables_dir, scope: Scope = DEFAULT_WINDOW):
+    return R.latency_series(_rq(spark, tables_dir), scope, daily=False)
+
+
 def slowest_paths(spark, tables_dir, scope: Scope = DEFAULT_WINDOW, k: int = R.DEFAULT_K):
     return R.slowest_paths(_rq(spark, tables_dir), scope, k)
 

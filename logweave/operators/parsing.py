@@ -1,7 +1,7 @@
 """Parsing log lines into typed requests, rejects and per-file formats.
 
 All of it is narrow, JVM-side work except for two steps that need a
-shuffle: removing listed-twice lines (key ``file, line_no``) and the
+shuffle: removing requests of listed-twice lines (key ``file, line_no``) and the
 per-file format vote, which keeps only each file's first ten lines on the
 map side before anything is exchanged.
 """
@@ -29,6 +29,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").dropDuplicates(["file", "line_no"])
 
 
+def parsed_once(lines: DataFrame, fmt: str = "auto") -> DataFrame:
+    """The accepted requests of ``lines``, one per ``(file, line_no)``.
+
+    Lines are parsed before repeats are removed, so only the columns that are
+    used later are shuffled, not the raw text.
+    """
+    return accepted(parse_lines(lines.where(F.col("line") != ""), fmt)).drop("line").dropDuplicates(["file", "line_no"])
+
+
 def _dash_to_empty(c: Column) -> Column:
     return F.when(c == "-", F.lit("")).otherwise(c)
 
@@ -161,17 +170,17 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def parse_traefik_lines(lines: DataFrame) -> DataFrame:
     """Typed requests from the lines that fit Traefik extended CLF."""
-    return accepted(parse_lines(distinct_lines(lines), "traefik")).select("file", "line_no", *REQUEST_COLUMNS)
+    return parsed_once(lines, "traefik").select("file", "line_no", *REQUEST_COLUMNS)
 
 
 def parse_combined_lines(lines: DataFrame) -> DataFrame:
     """Typed requests from the lines that fit Combined (router 'server')."""
-    return accepted(parse_lines(distinct_lines(lines), "combined")).select("file", "line_no", *REQUEST_COLUMNS)
+    return parsed_once(lines, "combined").select("file", "line_no", *REQUEST_COLUMNS)
 
 
 def parse_access_logs(lines: DataFrame) -> DataFrame:
     """Per line: Traefik if it fits, else Combined; keeps which format took it."""
-    return accepted(parse_lines(distinct_lines(lines), "auto")).select(
+    return parsed_once(lines, "auto").select(
         "file", "line_no", *REQUEST_COLUMNS, "format"
     )
 
@@ -224,7 +233,7 @@ def parse_by_detected_format(lines: DataFrame, formats: DataFrame) -> DataFrame:
     """Parse each line in its file's detected format (see ``detect_log_format``).
 
     ``lines`` should already be distinct non-empty lines. The per-file
-    formats are attached with a size-checked broadcast (one row per file).
+    formats are attached by a lookup join (one row per file).
     """
     with_fmt = lookup_join(lines, formats.select("file", F.col("format").alias("_file_format")), "file")
     parsed = parse_lines(with_fmt, F.col("_file_format"))

@@ -166,9 +166,13 @@ def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, format
     return IngestResult(rollups=build_rollups(ok, networks), rejects=rejects, formats=formats, labelled=labelled)
 
 
-def labelled_requests(lines: DataFrame, salt: str, fmt: str = "auto") -> DataFrame:
-    """Accepted requests of ``lines`` parsed per line (``fmt``), with every label."""
-    parsed = PR.accepted(PR.parse_lines(PR.distinct_lines(lines), fmt))
+def labelled_requests(lines: DataFrame, salt: str, fmt: str = "auto", repeats: bool = False) -> DataFrame:
+    """Accepted requests of ``lines`` parsed per line (``fmt``), with every label.
+
+    With ``repeats`` a line that is listed twice stays so, which sets of
+    visitors don't mind and which needs no shuffle.
+    """
+    parsed = PR.accepted(PR.parse_lines(lines.where(F.col("line") != ""), fmt)) if repeats else PR.parsed_once(lines, fmt)
     return label_requests(parsed, salt)
 
 

@@ -1,10 +1,8 @@
-"""Size-checked joins of a large table with a small lookup table.
+"""Joins of a large table with a table that holds each key once.
 
-A lookup side is broadcast only after counting it: below the row limit it is
-shipped to every task (no shuffle of the large side, so a hot key on the
-large side costs nothing); above it the join falls back to a salted shuffle
-join, which spreads each key of the large side over ``salt_buckets`` tasks
-and copies the lookup rows to match.
+Adaptive execution picks the strategy from the sizes it measures: a small
+lookup side is broadcast, so a hot key of the large side isn't shuffled; for a
+larger one it splits the partitions of hot keys. Nothing is counted beforehand.
 """
 
 from __future__ import annotations
@@ -12,31 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALT_BUCKETS = 64
 
-
-def lookup_join(
-    large: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-) -> DataFrame:
-    """``large.join(small, on, how)`` with ``small`` broadcast when its size allows.
-
-    ``small`` must hold each key at most once. ``how`` is 'left' or 'inner'.
-    """
+def lookup_join(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """``large.join(small, on, how)`` for joins that keep or filter the rows of ``large``."""
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported lookup join type {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    if small.count() <= max_broadcast_rows:
-        return large.join(F.broadcast(small), keys, how)
-    salt = "_lookup_salt"
-    salted_large = large.withColumn(salt, F.floor(F.rand() * salt_buckets).cast("int"))
-    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_large.join(salted_small, [*keys, salt], how).drop(salt)
+    return large.join(small, [on] if isinstance(on, str) else list(on), how)

@@ -169,6 +169,23 @@ def traffic_overlay(requests: DataFrame, visitors: DataFrame, scope: Scope) -> D
     )
 
 
+def hourly_traffic_overlay(requests: DataFrame, visitors: DataFrame, scope: Scope) -> DataFrame:
+    """Hits with distinct visitors beside them, per UTC hour and per hour of day.
+
+    ``grain`` is 'hour' or 'hour_of_day'; ``period`` the hour in ISO form, or
+    '0' to '23'. Periods without requests have no row.
+    """
+    grains = F.explode(F.array(
+        F.struct(F.lit("hour").alias("grain"), F.date_format("hour", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("period")),
+        F.struct(F.lit("hour_of_day").alias("grain"), F.hour("hour").cast("string").alias("period"))))
+    keys = ["grain", "period"]
+    hits = scope.where(requests).groupBy("hour").agg(F.sum("hits").alias("hits")).select("hits", grains.alias("g"))
+    hits = hits.groupBy("g.grain", "g.period").agg(F.sum("hits").alias("hits"))
+    seen = scope.where(visitors).select("hour", "ip_hash").distinct().select("ip_hash", grains.alias("g"))
+    seen = seen.groupBy("g.grain", "g.period").agg(F.count_distinct("ip_hash").alias("visitors"))
+    return hits.join(seen, keys, "left").select(*keys, "hits", F.coalesce("visitors", F.lit(0)).cast("bigint").alias("visitors")).orderBy(*keys)
+
+
 def time_range_totals(requests: DataFrame, now: datetime, custom_start: date, custom_end: date) -> DataFrame:
     """The four dashboard ranges resolved against ``now``, with routed hits in each.
 

@@ -2,8 +2,8 @@
 
 Jobs that write (the rollup store, streaming checkpoints, lineage cuts) put
 their files under the folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is absent, as in local runs and tests, a private
-folder is created and registered as the checkpoint directory.
+A local session without that setting gets a private folder, registered as the
+checkpoint directory; on a cluster its absence is an error.
 """
 
 from __future__ import annotations
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="logweave-work-")
     log.warning("%s is not set; using the local folder %s", CHECKPOINT_CONF, local)
     sc.setCheckpointDir(local)
