@@ -35,7 +35,7 @@ from logweave.llm.words import spaced_words
 NO_ID = -(2**63)
 INDEX = "part int, docs long, tokens long, width int, first_doc long, first_token long"
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 #: Punctuation that the split pattern always parts from a letter before it.
 TAIL = string.punctuation.replace("'", "")
 
@@ -52,8 +52,7 @@ class _Words(dict):
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [spaced_words(t) if t else [] for t in texts]
         if len(self) > REMEMBERED:
-            for word in [*self][REMEMBERED // 2 :]:  # frequent words were met first
-                del self[word]
+            self.clear()
         parted, new = [], set()
         for word in set().union(*split).difference(self):
             core = word.rstrip(TAIL)
