@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators import parsing as PR
@@ -143,6 +143,28 @@ _LABELLED_COLUMNS = (
 )
 
 
+# Lines of a file that are ordered together when rejected lines are dated.
+_RUN_LINES = 100_000
+
+
+def dated_rejects(labelled: DataFrame) -> DataFrame:
+    """Rejected lines with the hour of the nearest accepted line before them in their file, else null.
+
+    A file is cut into runs of lines: the last hour of each run carries over to
+    the next ones, and only runs that hold a rejected line are sorted.
+    """
+    run = F.floor(F.col("line_no") / _RUN_LINES).alias("run")
+    bad = F.col("format").isNull()
+    lines = labelled.select("file", run, "line_no", F.when(~bad, F.col("hour")).alias("hour"), "line", F.when(bad, F.col("reject_reason")).alias("reason"))
+    runs = lines.groupBy("file", "run").agg(
+        F.max_by("hour", F.when(F.col("hour").isNotNull(), F.col("line_no"))).alias("last"), F.count("reason").alias("n_bad"))
+    earlier = Window.partitionBy("file").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("file", "run", "n_bad", F.last("last", ignorenulls=True).over(earlier).alias("carried")).where("n_bad > 0")
+    before = Window.partitionBy("file", "run").orderBy("line_no")
+    dated = lines.join(runs, ["file", "run"]).withColumn("hour", F.coalesce(F.last("hour", ignorenulls=True).over(before), "carried"))
+    return dated.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason", "hour")
+
+
 def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, formats: DataFrame | None = None,
                  storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> IngestResult:
     """Parse, label and roll up a batch of log lines.
@@ -160,9 +182,7 @@ def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, format
     staged = parsed.select("file", "line_no", keep_line, *[c for c in parsed.columns if c not in ("file", "line_no", "line")])
     labelled = label_requests(staged, salt).persist(storage)
     ok = labelled.where(F.col("format").isNotNull()).select(*_LABELLED_COLUMNS)
-    rejects = labelled.where(F.col("format").isNull()).select(
-        "file", "line_no", "line", F.col("reject_reason").alias("reason")
-    )
+    rejects = dated_rejects(labelled)
     return IngestResult(rollups=build_rollups(ok, networks), rejects=rejects, formats=formats, labelled=labelled)
 
 

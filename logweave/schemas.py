@@ -115,6 +115,9 @@ QUARANTINE = StructType(
     ]
 )
 
+# Rejected lines as stored: with the hour of the nearest accepted line before them in their file.
+STORED_REJECTS = StructType([*QUARANTINE.fields, StructField("hour", TimestampType())])
+
 FORMATS = StructType(
     [
         StructField("file", StringType()),
