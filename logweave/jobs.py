@@ -9,11 +9,12 @@ work folder (``spark.checkpoint.dir``).
 Report jobs default to ``DEFAULT_WINDOW`` (whole UTC days 2026-09-01 to
 2026-11-20, routed traffic) and take ``scope=`` for any other window. Jobs
 that depend on the current time take ``now=``; visitor hashes use the salt
-in the ``spark.logweave.salt`` setting.
+in the ``spark.logweave.salt`` setting or the variable LOGWEAVE_SALT.
 """
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,9 @@ from logweave.operators import rollups as RU
 from logweave.operators.scope import Scope
 from logweave.plans import panels as PN
 from logweave.plans import reports as R
+from logweave.plans import visits as V
 from logweave.session import fresh_work_dir, use_utc
-from logweave.sources.logs import read_rotated_logs, read_table
+from logweave.sources.logs import read_log_files, read_rotated_logs, read_table
 from logweave.store.store import RollupStore
 
 DEFAULT_WINDOW = Scope.custom(date(2026, 9, 1), date(2026, 11, 20))
@@ -34,12 +36,15 @@ DEFAULT_NOW = datetime(2026, 11, 30, 6, 30, tzinfo=timezone.utc)
 COMPARISON_WINDOW = Scope.custom(date(2026, 11, 10), date(2026, 11, 20))
 CUSTOM_RANGE = (date(2025, 6, 1), date(2026, 11, 20))
 SALT_CONF = "spark.logweave.salt"
-DEFAULT_SALT = "fixture-salt"
+SALT_VARIABLE = "LOGWEAVE_SALT"
 
 
 def salt_of(spark: SparkSession) -> str:
     """The visitor-hash salt: keep it stable across runs, and secret."""
-    return spark.conf.get(SALT_CONF, DEFAULT_SALT)
+    salt = spark.conf.get(SALT_CONF, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"set {SALT_CONF} or {SALT_VARIABLE} to a secret; without it visitor hashes can be reversed")
+    return salt
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -162,18 +167,42 @@ def ingest_access_logs(spark: SparkSession, tables_dir: str, store_root: str | N
     scanner set and the rejected lines are written to the store in one
     commit.
     """
-    lines = _lines(spark, tables_dir)
-    root = store_root or fresh_work_dir(spark, "ingest-store")
-    store = RollupStore(spark, root)
-    result = RU.ingest_lines(lines, _t(spark, tables_dir, "geo_networks"), salt_of(spark))
-    updates = dict(result.rollups)
-    updates["rejected_lines"] = result.rejects
-    updates["log_formats"] = result.formats
-    store.append(updates, "ingest")
+    store = RollupStore(spark, store_root or fresh_work_dir(spark, "ingest-store"))
+    store_lines(store, _lines(spark, tables_dir), _t(spark, tables_dir, "geo_networks"))
+    return store.read("hourly_requests")
+
+
+def store_lines(store: RollupStore, lines: DataFrame, networks: DataFrame | None) -> None:
+    """Add the rollups, scanners, rejected lines and file formats of ``lines`` to a store in one commit."""
+    result = RU.ingest_lines(lines, networks, salt_of(store.spark))
+    store.append(result.rollups | {"rejected_lines": result.rejects, "log_formats": result.formats})
     result.release()
+
+
+def ingest_log_files(store: RollupStore, folder: str, networks: DataFrame | None) -> DataFrame:
+    """Batch ingest of all plain and gzipped log files in a folder; returns the stored request rollup."""
+    use_utc(store.spark)
+    store_lines(store, read_log_files(store.spark, folder), networks)
     return store.read("hourly_requests")
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of human clients, with entry page, exit page and length."""
+    return V.visitor_sessions(RU.labelled_requests(_lines(spark, tables_dir), salt_of(spark)))
+
+
+def rejected_line_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines per log file and day by reason, to catch a format change in a log source."""
+    columns = ("file", "line_no", "line")
+    lines = _lines(spark, tables_dir).select(*columns).unionByName(_t(spark, tables_dir, "reformatted_lines").select(*columns))
+    return V.rejected_line_trends(lines)
+
+
+def broken_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths once served that have since answered 404, with the requests lost."""
+    return V.broken_paths(_t(spark, tables_dir, "hourly_requests"))
+
+
 # -------------------------------------------------------------- reports
 
 def _rq(spark, d):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.operators import parsing as PR
@@ -143,26 +143,33 @@ _LABELLED_COLUMNS = (
 )
 
 
-# Lines of a file that are ordered together when rejected lines are dated.
+# Lines of a file that are put in order together.
 _RUN_LINES = 100_000
 
 
-def dated_rejects(labelled: DataFrame) -> DataFrame:
-    """Rejected lines with the hour of the nearest accepted line before them in their file, else null.
+def carried_forward(lines: DataFrame, column: str, needed: Column | None = None) -> DataFrame:
+    """``lines`` with nulls of ``column`` filled from the nearest earlier line of the file that has a value.
 
-    A file is cut into runs of lines: the last hour of each run carries over to
-    the next ones, and only runs that hold a rejected line are sorted.
+    A file is cut into runs of lines, and the last value of each run carries
+    over to the next ones, so no task sorts a whole file. With ``needed`` only
+    runs with such a line are sorted, and only such lines returned.
     """
-    run = F.floor(F.col("line_no") / _RUN_LINES).alias("run")
-    bad = F.col("format").isNull()
-    lines = labelled.select("file", run, "line_no", F.when(~bad, F.col("hour")).alias("hour"), "line", F.when(bad, F.col("reject_reason")).alias("reason"))
-    runs = lines.groupBy("file", "run").agg(
-        F.max_by("hour", F.when(F.col("hour").isNotNull(), F.col("line_no"))).alias("last"), F.count("reason").alias("n_bad"))
+    needed = F.lit(True) if needed is None else needed
+    cut = lines.withColumn("run", F.floor(F.col("line_no") / _RUN_LINES)).withColumn("needed", needed)
+    runs = cut.groupBy("file", "run").agg(
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.col("line_no"))).alias("last"), F.max("needed").alias("any"))
     earlier = Window.partitionBy("file").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("file", "run", "n_bad", F.last("last", ignorenulls=True).over(earlier).alias("carried")).where("n_bad > 0")
+    runs = runs.select("file", "run", "any", F.last("last", ignorenulls=True).over(earlier).alias("carried")).where("any")
     before = Window.partitionBy("file", "run").orderBy("line_no")
-    dated = lines.join(runs, ["file", "run"]).withColumn("hour", F.coalesce(F.last("hour", ignorenulls=True).over(before), "carried"))
-    return dated.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason", "hour")
+    filled = cut.join(runs, ["file", "run"]).withColumn(column, F.coalesce(F.last(column, ignorenulls=True).over(before), "carried"))
+    return filled.where("needed").select(*lines.columns)
+
+
+def dated_rejects(labelled: DataFrame) -> DataFrame:
+    """Rejected lines with the hour of the nearest accepted line before them in their file, else null."""
+    bad = F.col("format").isNull()
+    lines = labelled.select("file", "line_no", "line", F.when(bad, F.col("reject_reason")).alias("reason"), F.when(~bad, F.col("hour")).alias("hour"))
+    return carried_forward(lines, "hour", F.col("reason").isNotNull())
 
 
 def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, formats: DataFrame | None = None,

@@ -29,16 +29,28 @@ def read_log_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     Lines are split on '\\n' only; one trailing '\\r' is removed, as line
     readers of log files do. Empty lines are kept (they have line numbers).
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(list(paths) if not isinstance(paths, str) else paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
+    return numbered_lines(_raw_lines(spark.read.option("lineSep", "\n").text(list(paths) if not isinstance(paths, str) else paths)))
+
+
+def stream_log_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of files that land whole in ``folder``, to be numbered in each batch."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _raw_lines(reader.text(folder))
+
+
+def _raw_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.regexp_replace(F.col("value"), r"\r\z", "").alias("line"),
     )
+
+
+def numbered_lines(raw: DataFrame) -> DataFrame:
+    """``file, line_no, line`` of the lines of whole files, as read with the start of their file split."""
+    raw = raw.withColumn("_mid", F.monotonically_increasing_id())
     blocks = raw.groupBy("file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))).select(
