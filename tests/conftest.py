@@ -14,6 +14,10 @@ import pytest
 from logweave.session import build_local_session
 
 
+# A made-up salt: visitor hashes of the tests protect nobody.
+os.environ.setdefault("LOGWEAVE_SALT", "salt-of-the-tests")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_local_session(cores="4", shuffle_partitions=8, app_name="logweave-tests", driver_memory="6g")

@@ -19,14 +19,12 @@ def req(spark, rows):
     return spark.createDataFrame(rows, REQ)
 
 
-def test_top_paths_excludes_unrouted_and_adds_repeats(spark):
-    rows = [(H(1), "web", "/users", "GET", 200, 60, 600, 60), (H(1), "web", "/users", "GET", 200, 40, 400, 40),
-            (H(2), "web", "/posts", "GET", 200, 50, 5, 0), (H(2), "web", "/comments", "GET", 200, 25, 5, 0),
-            (H(2), "unrouted", "/scan", "GET", 404, 1000, 5, 0)]
-    got = R.top_paths(req(spark, rows), SCOPE).collect()
-    assert [r["path"] for r in got] == ["/users", "/posts", "/comments"] and got[0]["hits"] == 100
-    with_bots = R.top_paths(req(spark, rows), SCOPE.with_bots()).collect()
-    assert with_bots[0]["path"] == "/scan"
+def test_top_paths_adds_rows_of_one_path_and_skips_unrouted(spark):
+    rows = [(H(3), "shop", "/cart?id=7", "POST", 302, 4, 8, 2), (H(9, 4), "blog", "/cart?id=7", "GET", 500, 7, 1, 1),
+            (H(3), "shop", "/Cart?id=7", "GET", 200, 9, 0, 0), (H(4), "unrouted", "/cart?id=7", "GET", 404, 31, 0, 0)]
+    ranked = lambda scope: [(r["path"], r["hits"]) for r in R.top_paths(req(spark, rows), scope).collect()]
+    assert ranked(SCOPE) == [("/cart?id=7", 11), ("/Cart?id=7", 9)]
+    assert ranked(SCOPE.with_bots()) == [("/cart?id=7", 42), ("/Cart?id=7", 9)]
 
 
 def test_paths_page(spark):
@@ -73,22 +71,19 @@ def test_latency_series_and_slowest(spark):
 
 
 def test_threat_patterns(spark):
-    probes = [("/wp-admin", 500), ("/wp-login.php", 300), ("/.env", 200), ("/.git/config", 100), ("/phpmyadmin", 150),
-              ("/shell.php", 80), ("/random-path", 50)]
-    rows = [(H(1), "unrouted", p, "GET", 404, n, 0, 0) for p, n in probes]
+    # Made-up probes; routed traffic to the same paths is no threat.
+    rows = [(H(2), "unrouted", "/old/.env.bak", "GET", 404, 3, 0, 0), (H(2, 5), "unrouted", "/old/.env.bak", "HEAD", 404, 2, 0, 0),
+            (H(2), "unrouted", "/blog/wp-content/x", "GET", 404, 11, 0, 0), (H(5), "unrouted", "/hello", "GET", 404, 4, 0, 0),
+            (H(2), "blog", "/blog/wp-content/x", "GET", 200, 90, 0, 0)]
     got = {r["category"]: (r["hits"], r["examples"]) for r in R.threat_patterns(req(spark, rows), SCOPE).collect()}
-    assert {k: v[0] for k, v in got.items()} == {"WordPress": 800, "Environment": 300, "Admin Panels": 150,
-                                                   "Scripts": 80, "Other": 50}
-    assert got["WordPress"][1] == ["/wp-admin", "/wp-login.php"]
+    assert got == {"WordPress": (11, ["/blog/wp-content/x"]), "Environment": (5, ["/old/.env.bak"]), "Other": (4, ["/hello"])}
 
 
 def test_bot_vs_human(spark):
-    ag = "hour timestamp, router string, category string, hits bigint"
-    df = spark.createDataFrame([(H(1), "web", c, n) for c, n in
-                                (("Chrome", 100), ("Firefox", 50), ("Safari", 30), ("bot", 200), ("crawler", 80))], ag)
-    got = R.bot_vs_human(df, SCOPE).collect()
-    assert (got[0]["human_hits"], got[0]["bot_hits"]) == (180, 280)
-    assert len(R.bot_breakdown(df, SCOPE).collect()) == 2
+    rows = [(H(6), "blog", "Edge", 3), (H(6, 1), "shop", "Edge", 4), (H(6), "blog", "bingbot", 5), (H(7), "unrouted", "bot", 6)]
+    agents = spark.createDataFrame(rows, "hour timestamp, router string, category string, hits bigint")
+    got = {r["category"]: (r["is_bot"], r["hits"], r["human_hits"], r["bot_hits"]) for r in R.bot_vs_human(agents, SCOPE).collect()}
+    assert got == {"Edge": (False, 7, 7, 11), "bingbot": (True, 5, 7, 11), "bot": (True, 6, 7, 11)}
 
 
 def test_error_trends(spark):
