@@ -189,11 +189,11 @@ def hourly_traffic_overlay(requests: DataFrame, visitors: DataFrame, scope: Scop
 def time_range_totals(requests: DataFrame, now: datetime, custom_start: date, custom_end: date) -> DataFrame:
     """The four dashboard ranges resolved against ``now``, with routed hits in each.
 
-    One pass over the rollup computes all four sums.
+    One pass over the hours from the first start to the last end computes all four sums.
     """
     scopes = [(name, Scope.preset(name, now, custom_start, custom_end)) for name in ("today", "7d", "30d", "custom")]
-    routed = requests.where(F.col("router") != UNROUTED)
-    sums = routed.agg(
+    widest = Scope(min(s.start for _, s in scopes), max(s.end for _, s in scopes))
+    sums = widest.where(requests).agg(
         *[
             F.coalesce(F.sum(F.when(s.hour_predicate(), F.col("hits"))), F.lit(0)).cast("bigint").alias(f"h{i}")
             for i, (_, s) in enumerate(scopes)
