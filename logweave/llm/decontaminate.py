@@ -1,23 +1,18 @@
 """Finding benchmark items inside documents.
 
-Every run of words as long as an item gets a SimHash of its shingles. Item
-fingerprints within ``RADIUS`` bits are found through a multi-index: 64 bits
-fall into four blocks, and fingerprints that differ in at most 11 bits have a
-block that differs in at most 2, so looking up each block with up to two bits
-flipped misses none. Each candidate is then decided by the exact weighted
-similarity of its shingles and the item's.
-
-Window lengths follow a fine geometric scale, so that many item lengths share
-one set of windows: an item is looked up by as many of its leading words as
-the next length down holds, and verified with all of them.
+A run of words as long as an item matches it if the weighted similarity of
+their shingles reaches a threshold. Such a run can lack only a small part of
+the item's weight, so of any shingles that weigh more than that part together
+it must hold at least one. Each item has a few such anchors, rare ones first;
+the runs around an anchor in a document are all compared with the item, so no
+match is missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from itertools import combinations
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,17 +22,12 @@ from xxhash import xxh64_intdigest
 
 from logweave.llm.common import shingle_hashes, small_batches, text_of
 
-RADIUS = 11
-BLOCKS, BLOCK_BITS = 4, 16
-#: Positions handled at once: their counters fit in a processor's cache.
-STRETCH = 4096
-#: Positions whose fingerprints are looked up together.
-SPAN = 64 * STRETCH
 #: Items of one pass over the documents.
 ITEMS_PER_PASS = 20_000
+#: Sums of the same weights in another order differ by less than this part.
+ROUNDING = 1e-9
 
 NOT_WORD = re.compile(r"[\W_]+")
-FLIPS = np.array([sum(1 << i for i in at) for k in range(RADIUS // BLOCKS + 1) for at in combinations(range(BLOCK_BITS), k)], np.uint16)
 HIT = "array<struct<item_id:long,similarity:double,first_word:int,last_word:int>>"
 
 
@@ -63,87 +53,37 @@ def shingles_of(text: str, size: int) -> np.ndarray:
     return shingle_hashes(hashes, size) if len(hashes) >= size else hashes[:0]
 
 
-def _lengths(longest: int) -> list[int]:
-    """1, 2, 3, ... and from there on each a quarter longer than the last."""
-    out = [1]
-    while out[-1] < longest:
-        out.append(max(out[-1] + 1, out[-1] * 5 // 4))
-    return out
-
-
-class _BitCounts:
-    """How many of any number of hashes in a row have each bit set, from counts over runs of 1, 2, 4, 8, ..."""
-
-    def __init__(self, hashes: np.ndarray, longest: int) -> None:
-        ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        self.doubled = [ones if longest < 256 else ones.astype(np.uint32)]
-        while 2 << len(self.doubled) - 1 <= longest:
-            run, last = 1 << len(self.doubled) - 1, self.doubled[-1]
-            self.doubled.append(last[:-run] + last[run:] if len(last) > run else last[:0])
-
-    def prints(self, size: int, most: int) -> np.ndarray:
-        """The SimHash of every ``size`` hashes in a row, for the first ``most`` places."""
-        total, begin = None, 0
-        for k, counts in enumerate(self.doubled):
-            if size >> k & 1:
-                part = counts[begin : begin + most]
-                total = part if total is None else total[: len(part)] + part
-                begin += 1 << k
-        return np.packbits((total > size // 2).reshape(-1), bitorder="little").view("<u8")
-
-
-def _simhash(hashes: np.ndarray) -> int:
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(bits > len(hashes) // 2, bitorder="little").view("<u8")[0])
-
-
-class _BlockIndex:
-    """Item fingerprints of one window length, by each block with its flips."""
-
-    def __init__(self, prints: np.ndarray) -> None:
-        self.prints = prints
-        self.tables = []
-        for block in prints.astype("<u8").view("<u2").reshape(-1, BLOCKS).T:
-            values = (block[:, None] ^ FLIPS).ravel()
-            order = np.argsort(values, kind="stable")
-            counts = np.bincount(values, minlength=1 << BLOCK_BITS)
-            starts = np.concatenate([[0], counts.cumsum()]).astype(np.int32)
-            self.tables.append((counts > 0, starts, (order // len(FLIPS)).astype(np.int32)))
-
-    def near(self, windows: np.ndarray) -> np.ndarray:
-        """Rows ``(window, item)`` of all fingerprints within the radius."""
-        found = [np.empty((0, 2), np.int64)]
-        for block, (known, starts, items) in zip(windows.view("<u2").reshape(-1, BLOCKS).T, self.tables):
-            at = np.flatnonzero(known[block])
-            start, n = starts[block[at]], starts[1:][block[at]]
-            n -= start
-            window = np.repeat(at, n)
-            item = items[np.repeat(start - (n.cumsum() - n), n) + np.arange(len(window))]
-            close = np.flatnonzero(np.bitwise_count(windows[window] ^ self.prints[item]) <= RADIUS)
-            if len(close):
-                found.append(np.stack([window[close], item[close]], axis=1))
-        return np.unique(np.concatenate(found), axis=0) if len(found) > 1 else found[0]
-
-
 class ItemIndex:
     """Benchmark items ready to be looked up in documents.
 
     ``items`` are pairs of id and text. An item of fewer words than a shingle
-    has no fingerprint and is never found.
+    has no shingles and is never found.
     """
 
     def __init__(self, items: Iterable[tuple[int, str]], shingle_words: int = 5, least: float = 0.8) -> None:
         self.size, self.least = shingle_words, least
         hashed = [(i, h) for i, t in items if len(h := shingles_of(t, shingle_words))]
-        self.items = hashed
-        holders = Counter(s for _, h in hashed for s in set(h.tolist()))
-        self.weights = {s: 1 / n for s, n in holders.items()}
-        lengths = _lengths(max((len(h) for _, h in hashed), default=1))
-        by_length = defaultdict(list)
-        for k, (_, h) in enumerate(hashed):
-            by_length[max(n for n in lengths if n <= len(h))].append(k)
-        self.by_length = {n: (np.array(ks), _BlockIndex(np.array([_simhash(hashed[k][1][:n]) for k in ks], np.uint64))) for n, ks in sorted(by_length.items())}
+        self.ids, self.lengths = [i for i, _ in hashed], [len(h) for _, h in hashed]
         self.counts = [Counter(h.tolist()) for _, h in hashed]
+        holders = Counter(s for counts in self.counts for s in counts)
+        self.weights = {s: 1 / n for s, n in holders.items()}
+        self.totals = [sum(self.weights[s] * n for s, n in counts.items()) for counts in self.counts]
+        anchors = sorted((s, k) for k in range(len(hashed)) for s in self._anchors(k))
+        self.anchors = np.array([s for s, _ in anchors], np.uint64)
+        self.owners = np.array([k for _, k in anchors], np.int64)
+        # Most shingles of a document are no anchor, which their last bits tell at once.
+        self.last_bits = np.uint64((1 << max(16, (16 * len(anchors)).bit_length())) - 1)
+        self.maybe = np.zeros(int(self.last_bits) + 1, bool)
+        self.maybe[self.anchors & self.last_bits] = True
+
+    def _anchors(self, item: int) -> Iterator[int]:
+        """Shingles of an item of which every matching run holds one."""
+        spare = (1 - self.least + ROUNDING) * self.totals[item]
+        for s, n in sorted(self.counts[item].items(), key=lambda c: (-self.weights[c[0]], c[0])):
+            yield s
+            spare -= self.weights[s] * n
+            if spare < 0:
+                return
 
     def similarity(self, item: int, hashes: np.ndarray) -> float:
         """Weighted Jaccard similarity of shingles with their counts; one that many items share weighs less."""
@@ -154,33 +94,49 @@ class ItemIndex:
         return both / either
 
     def search(self, texts: Iterable[str]) -> list[list[tuple]]:
-        """For each text its items: id, similarity, first and last word of the best matching run."""
-        parts = [shingles_of(text, self.size) for text in texts]
-        bounds = np.cumsum([0, *map(len, parts)])
-        stream = np.concatenate([*parts, np.empty(0, np.uint64)])
-        best: list[dict[int, tuple]] = [{} for _ in parts]
-        longest = max(self.by_length, default=1)
-        for begin in range(0, len(stream), SPAN):
-            prints = defaultdict(list)
-            for at in range(begin, min(begin + SPAN, len(stream)), STRETCH):
-                counts = _BitCounts(stream[at : at + STRETCH + longest - 1], longest)
-                for length in self.by_length:
-                    prints[length].append(counts.prints(length, STRETCH))
-            for length, (members, index) in self.by_length.items():
-                for window, item in index.near(np.concatenate(prints[length])):
-                    self._verify(stream, bounds, begin + int(window), int(members[item]), length, best)
-        return [[(self.items[k][0], *found) for k, found in sorted(hits.items())] for hits in best]
-
-    def _verify(self, stream: np.ndarray, bounds: np.ndarray, at: int, item: int, length: int, best: list[dict[int, tuple]]) -> None:
-        doc = int(np.searchsorted(bounds, at, side="right")) - 1
-        end = int(bounds[doc + 1])
-        if at + length > end:
-            return
-        stop = min(end, at + len(self.items[item][1]))
-        similar = self.similarity(item, stream[at:stop])
-        if similar >= self.least and similar > best[doc].get(item, (0.0,))[0]:
-            first = at - int(bounds[doc])
-            best[doc][item] = (similar, first, first + stop - at + self.size - 2)
+        """For each text its items: id, similarity, first and last word of the best matching run.
+
+        A run that reaches past either end of the text is as long as the text allows.
+        """
+        return [self._items_in(shingles_of(text, self.size)) for text in texts]
+
+    def _items_in(self, hashes: np.ndarray) -> list[tuple]:
+        places = np.flatnonzero(self.maybe[hashes & self.last_bits])
+        if not len(places):
+            return []
+        start, stop = (np.searchsorted(self.anchors, hashes[places], side) for side in ("left", "right"))
+        near: dict[int, list[int]] = {}
+        for place, a, b in zip(places.tolist(), start.tolist(), stop.tolist()):
+            for item in self.owners[a:b].tolist():
+                near.setdefault(item, []).append(place)
+        found = ((item, self._best_run(hashes, item, np.array(at))) for item, at in sorted(near.items()))
+        return [(self.ids[item], *run) for item, run in found if run]
+
+    def _best_run(self, hashes: np.ndarray, item: int, places: np.ndarray) -> tuple[float, int, int] | None:
+        """The most similar run that holds one of ``places``, the first among equals."""
+        length, best = self.lengths[item], None
+        for group in np.split(places, np.flatnonzero(np.diff(places) >= length) + 1):
+            begin = np.arange(group[0] - length + 1, group[-1] + 1)
+            first, end = np.maximum(begin, 0), np.minimum(begin + length, len(hashes))
+            for k, bound in self._bounds(hashes, item, first, end):
+                if best and bound <= best[0] + ROUNDING:
+                    break
+                similar = self.similarity(item, hashes[first[k] : end[k]])
+                if similar >= self.least and (not best or similar > best[0]):
+                    best = similar, int(first[k]), int(end[k]) + self.size - 2
+        return best
+
+    def _bounds(self, hashes: np.ndarray, item: int, first: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Runs that may match and what their similarity is at most, highest first: a shingle counts as shared however often it occurs."""
+        shingles, counts = hashes[first[0] : end[-1]].tolist(), self.counts[item]
+        weights = np.array([self.weights.get(s, 1.0) for s in shingles])
+        shared = weights * np.array([s in counts for s in shingles])
+        every, both = (np.concatenate([[0.0], w.cumsum()]) for w in (weights, shared))
+        every, both = (w[end - first[0]] - w[first - first[0]] for w in (every, both))
+        bounds = np.round(both / (self.totals[item] + every - both), 9)
+        likely = np.flatnonzero(bounds >= self.least - 2 * ROUNDING)
+        order = likely[np.argsort(-bounds[likely], kind="stable")]
+        return zip(order.tolist(), bounds[order].tolist())
 
 
 def item_hits(text: Column, benchmark: DataFrame, least: float = 0.8) -> Column:

@@ -130,12 +130,25 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark, docs, none)
     assert decontaminate.find_items(none, benchmark).count() == 0
 
 
-def test_block_index_finds_every_fingerprint_within_the_radius():
-    rng = np.random.default_rng(3)
-    items = rng.integers(0, 2**63, 50, dtype=np.uint64)
-    windows = np.array([int(items[k % 50]) ^ sum(1 << int(b) for b in rng.choice(64, k % 16, replace=False)) for k in range(800)], "<u8")
-    near = {(w, i) for w in range(800) for i in range(50) if (int(windows[w]) ^ int(items[i])).bit_count() <= decontaminate.RADIUS}
-    assert set(map(tuple, decontaminate._BlockIndex(items).near(windows).tolist())) == near
+def best_similarity(index: decontaminate.ItemIndex, item: int, length: int, text: str) -> float:
+    """The similarity of the best of all runs of ``length`` shingles, cut at both ends of the text."""
+    hashes = decontaminate.shingles_of(text, index.size)
+    return max(index.similarity(item, hashes[max(0, k) : k + length]) for k in range(1 - length, len(hashes)))
+
+
+def test_changed_benchmark_items_are_found_wherever_the_change_is():
+    items = [prose(n) for n in (15, 50, 60)]
+    items.append(" ".join(items[2].split()[:30]) + " " + prose(20))
+    index = decontaminate.ItemIndex(enumerate(items))
+    texts = []
+    for item in items:
+        words = item.split()
+        for k in range(len(words)):
+            changed = [*words[:k], "other", *words[k + 1 :]]
+            texts += [" ".join([prose(20), *changed, prose(20)]), " ".join(changed[: k - 3] + changed[k + 9 :] + [prose(9)])]
+    for text, hits in zip(texts, index.search(texts)):
+        similar = {k: best_similarity(index, k, len(item.split()) - 4, text) for k, item in enumerate(items)}
+        assert {i: pytest.approx(s) for i, s, *_ in hits} == {k: s for k, s in similar.items() if s >= 0.8}
 
 
 def test_quality_model_grades_held_out_documents(spark, docs, none):
