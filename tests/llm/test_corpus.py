@@ -151,6 +151,15 @@ def test_changed_benchmark_items_are_found_wherever_the_change_is():
         assert {i: pytest.approx(s) for i, s, *_ in hits} == {k: s for k, s in similar.items() if s >= 0.8}
 
 
+@pytest.mark.parametrize("n", [16, 19, 22, 26, 31, 37, 45, 55])
+def test_benchmark_items_cut_at_an_end_of_the_document_are_found(n):
+    words = prose(n).split()
+    index, cut = decontaminate.ItemIndex([(1, " ".join(words))]), (n - 4) // 10
+    ends, begins = index.search([" ".join([prose(40), *words[: n - cut]]), " ".join([*words[cut:], prose(40)])])
+    assert [hit[1:] for hit in ends] == [(pytest.approx(1 - cut / (n - 4)), 40, 39 + n - cut)]
+    assert [hit[1:] for hit in begins] == [(pytest.approx(1 - cut / (n - 4)), 0, n - cut - 1)]
+
+
 def test_quality_model_grades_held_out_documents(spark, docs, none):
     def text(grade: int) -> str:
         return {0: " ".join(w + "%%%" for w in prose(40).split()), 1: prose(20) + " dreadful " + prose(20), 2: prose(40)}[grade]
