@@ -102,11 +102,11 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
         def step(done: Column, pair: Column) -> Column:
             start = done["at"] + F.length(pair["gap"])
             end = start + F.length(pair["found"])
-            before = F.lower(F.concat(done["tail"], F.right(pair["gap"], F.lit(CONTEXT))))
-            score = F.lit(kind.score) + F.when(F.right(before, F.lit(CONTEXT)).rlike(rf"(?<![a-z])(?:{kind.context})"), 0.4).otherwise(0.0)
+            before = F.right(F.concat(done["tail"], pair["gap"]), F.lit(CONTEXT))
+            score = F.lit(kind.score) + F.when(F.lower(before).rlike(rf"(?<![a-z])(?:{kind.context})"), 0.4).otherwise(0.0)
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
             good = _confirmed(kind, pair["found"]) & (score >= 0.5)
-            return F.struct(end.alias("at"), F.right(pair["found"], F.lit(CONTEXT)).alias("tail"),
+            return F.struct(end.alias("at"), F.right(F.concat(before, pair["found"]), F.lit(CONTEXT)).alias("tail"),
                             F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
         return F.aggregate(pairs, zero, step, lambda done: done["spans"])

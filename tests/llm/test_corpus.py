@@ -244,6 +244,15 @@ def test_personal_data_spans_and_masks(spark, docs, none):
     assert personal_data.mask_personal_data(none).count() == 0
 
 
+def test_one_context_word_counts_for_a_list(spark):
+    # Made-up numbers and keys.
+    keys = ["A1b2C3d4E5f6G7h8I9j0", "Z9y8X7w6V5u4T3s2R1q0"]
+    texts = ["SSN: 123-45-6789, 987-65-4321", f"api keys: {keys[0]}, {keys[1]}", "SSN: 123-45-6789" + " " * 40 + "987-65-4321"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(table).collect()}
+    assert masked == {0: "SSN: [TAX_ID], [TAX_ID]", 1: "api keys: [KEY], [KEY]", 2: "SSN: [TAX_ID]" + " " * 40 + "987-65-4321"}
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     import corpus_pipeline
 
