@@ -229,6 +229,17 @@ def test_licence_notices(spark, docs, none):
     assert licenses.scan_licenses(docs).count() == licenses.scan_licenses(none).count() == 0
 
 
+def test_licence_notices_among_other_words(spark):
+    mit = licenses.TEMPLATES["MIT"][2]
+    lines = [mit[k : k + 70] for k in range(0, len(mit), 70)]
+    comment = "\n".join(f" * {line}" for line in ["MIT", "", "Copyright by the author", "", *lines, "", "The software comes as it is, with no promise of any kind."])
+    dense = "\n".join(f"# {line}" for line in ["Written and kept up by its author over many years", *lines, "Thanks to all who helped with words and deeds, early and late"])
+    texts = ["All photos by the author. Licensed under CC BY 4.0.", comment, dense, prose(60) + " Licensed under CC BY-SA 4.0. " + prose(60) + " released under the MIT license, " + prose(9), "Photos: see the license."]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    same([(r.doc_id, r.license) for r in rows], [(0, "CC-BY-4.0"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-SA-4.0"), (3, "MIT")])
+    assert [r.passage for r in rows if r.doc_id == 0] == ["Licensed under CC BY 4.0."]
+
+
 def test_personal_data_spans_and_masks(spark, docs, none):
     text = "é ann@mail.example.com, card 4111 1111 1111 1111 or 4111111111111112; +1 (017) 555-7713 10.0.0.256 10.0.0.25 DE89370400440532013000 ssn 123-45-6789, 123-45-6789"
     table = spark.createDataFrame([(1, text, 3), (2, None, None), (3, "1" * 20000, 0), (4, "a@b.c " * 500, 0)], "doc_id long, text string, n_chars long")
