@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, decontaminate, licenses, personal_data, quality, sharding, simhash, token_files, url_filter
+from logweave.llm import bpe, decontaminate, licenses, personal_data, quality, sharding, simhash, token_files, url_filter, vector_search
 from logweave.session import fresh_work_dir
 
 SHARDS = 8
@@ -92,6 +92,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the highest inner product, in whole steps of 1/64."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.whole_steps("embedding").alias("vector"))
+    found = vector_search.nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 20 == 0), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: how many spans of each common kind, and where all of them are."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
