@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import bpe, decontaminate, licenses, personal_data, quality, sharding, simhash, token_files, url_filter, vector_search
+from logweave.llm import bpe, decontaminate, licenses, personal_data, quality, sharding, simhash, token_alignment, token_files, url_filter, vector_search
 from logweave.session import fresh_work_dir
 
 SHARDS = 8
@@ -99,6 +99,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("long").alias("score"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, and how common their links are."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), *files).documents
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's personal data: how many spans of each common kind, and where all of them are."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
