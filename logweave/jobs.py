@@ -23,17 +23,20 @@ from logweave.operators import enrich as E
 from logweave.operators import geo as G
 from logweave.operators import parsing as PR
 from logweave.operators import rollups as RU
+from logweave.operators.copies import duplicate_log_files as find_copies
 from logweave.operators.scope import Scope
 from logweave.plans import panels as PN
 from logweave.plans import reports as R
 from logweave.plans import visits as V
 from logweave.session import fresh_work_dir, use_utc
 from logweave.sources.logs import read_log_files, read_rotated_logs, read_table
+from logweave.store import reconcile as RC
 from logweave.store.store import RollupStore
 
 DEFAULT_WINDOW = Scope.custom(date(2026, 9, 1), date(2026, 11, 20))
 DEFAULT_NOW = datetime(2026, 11, 30, 6, 30, tzinfo=timezone.utc)
 COMPARISON_WINDOW = Scope.custom(date(2026, 11, 10), date(2026, 11, 20))
+LOGGED_WINDOW = Scope.custom(date(2026, 11, 14), date(2026, 11, 20))
 CUSTOM_RANGE = (date(2025, 6, 1), date(2026, 11, 20))
 SALT_CONF = "spark.logweave.salt"
 SALT_VARIABLE = "LOGWEAVE_SALT"
@@ -203,6 +206,16 @@ def broken_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.broken_paths(_t(spark, tables_dir, "hourly_requests"))
 
 
+def duplicate_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log files whose lines another file also holds, so that none is imported twice."""
+    return find_copies(_lines(spark, tables_dir))
+
+
+def reconcile_store_with_logs(spark: SparkSession, tables_dir: str, scope: Scope = LOGGED_WINDOW) -> DataFrame:
+    """Hours whose stored requests differ from the raw logs: lost or doubled imports."""
+    return RC.store_differences(_t(spark, tables_dir, "hourly_requests"), _lines(spark, tables_dir), scope)
+
+
 # -------------------------------------------------------------- reports
 
 def _rq(spark, d):
