@@ -24,11 +24,6 @@ from logweave.store.store import RollupStore
 KEY = ["hour", "router"]
 
 
-def without_copies(lines: DataFrame) -> DataFrame:
-    """The lines of all files that no other file covers, so that each content counts once."""
-    return lookup_join(lines, duplicate_log_files(lines).select("file"), "file", "left_anti")
-
-
 def _logged(lines: DataFrame, scope: Scope) -> DataFrame:
     """Accepted lines per hour and router of the scope's hours; only these few columns are shuffled."""
     parsed = PR.parse_by_detected_format(lines.where(F.col("line") != ""), PR.detect_log_format(lines))
@@ -44,8 +39,13 @@ def store_differences(requests: DataFrame, lines: DataFrame, scope: Scope) -> Da
     log_hits, stored_hits, difference``: negative for lost requests, positive
     for those stored too often; a side without any has 0.
     """
+    covered = duplicate_log_files(lines).select("file")
+    return _differences(requests, lookup_join(lines, covered, "file", "left_anti"), scope)
+
+
+def _differences(requests: DataFrame, lines: DataFrame, scope: Scope) -> DataFrame:
     stored = requests.where(scope.hour_predicate()).groupBy(*KEY).agg(F.sum("hits").alias("stored_hits"))
-    both = _logged(without_copies(lines), scope).join(stored, KEY, "full")
+    both = _logged(lines, scope).join(stored, KEY, "full")
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("log_hits", "stored_hits")]
     difference = (F.col("stored_hits") - F.col("log_hits")).alias("difference")
     return both.select(*KEY, *counts).select("*", difference).where("difference != 0")
@@ -59,27 +59,34 @@ def repair_store(store: RollupStore, lines: DataFrame, networks: DataFrame | Non
     one finds nothing to do. Days without a difference aren't rewritten.
     Returns ``table_name, deleted, written`` in rows, for every table.
     """
-    differences = store_differences(store.read("hourly_requests", with_day=True).where(_days(scope)), lines, scope)
+    copies = duplicate_log_files(lines).select("file").persist()
+    once = lookup_join(lines, copies, "file", "left_anti")
+    differences = _differences(store.read("hourly_requests", with_day=True).where(_days(scope)), once, scope)
     wrong = differences.select(*KEY).persist()
     days = {d.isoformat() for (d,) in wrong.select(utc_date(F.col("hour"))).distinct().collect()}
     names = [r.table for r in ROLLUPS]
     if not days:
         wrong.unpersist()
+        copies.unpersist()
         return store.spark.createDataFrame([(name, 0, 0) for name in names], "table_name string, deleted long, written long")
-    result = ingest_lines(without_copies(lines), networks, salt)
-    fresh = {name: lookup_join(result.rollups[name], wrong, KEY, "left_semi") for name in names}
-    manifest, kept, rewritten, old = store.manifest(), {}, {}, {}
+    result = ingest_lines(once, networks, salt)
+    manifest, kept, rewritten, before = store.manifest(), {}, {}, {}
     for name in names:
         parts = manifest.tables.get(name, [])
         kept[name] = [p.only(lambda d: d not in days) for p in parts if p.days is not None]
-        touched = store.read_parts(name, [p if p.days is None else p.only(lambda d: d in days) for p in parts])
-        old[name] = lookup_join(touched, wrong, KEY, "left_semi")
-        rewritten[name] = lookup_join(touched, wrong, KEY, "left_anti").unionByName(fresh[name])
-    deleted, written = count_rows(old), count_rows(fresh)
-    store.rewrite(kept, rewritten)
+        before[name] = store.read_parts(name, [p if p.days is None else p.only(lambda d: d in days) for p in parts])
+        fresh = lookup_join(result.rollups[name], wrong, KEY, "left_semi")
+        rewritten[name] = lookup_join(before[name], wrong, KEY, "left_anti").unionByName(fresh)
+    staying = count_rows({name: lookup_join(df, wrong, KEY, "left_anti") for name, df in before.items()})
+    sizes = count_rows(before)
+    now = store.rewrite(kept, rewritten)
+    held = {path for parts in kept.values() for path in (p.path for p in parts)}
+    after = count_rows({name: store.read_parts(name, [p for p in now.tables.get(name, []) if p.path not in held]) for name in names})
     result.release()
     wrong.unpersist()
-    return store.spark.createDataFrame([(name, deleted[name], written[name]) for name in names], "table_name string, deleted long, written long")
+    copies.unpersist()
+    rows = [(name, sizes[name] - staying[name], after[name] - staying[name]) for name in names]
+    return store.spark.createDataFrame(rows, "table_name string, deleted long, written long")
 
 
 def _days(scope: Scope):
