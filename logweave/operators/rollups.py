@@ -172,16 +172,16 @@ def dated_rejects(labelled: DataFrame) -> DataFrame:
     return carried_forward(lines, "hour", F.col("reason").isNotNull())
 
 
-def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, formats: DataFrame | None = None,
+def ingest_lines(lines: DataFrame, networks: DataFrame | None, salt: str, formats: DataFrame | None = None, unique: bool = False,
                  storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> IngestResult:
     """Parse, label and roll up a batch of log lines.
 
-    Listed-twice lines count once and '' lines are skipped. Each file is
+    Listed-twice lines count once (``unique`` says that there are none) and '' lines are skipped. Each file is
     parsed in its detected format (or in ``formats``, a ``file, format``
     table). The labelled requests are persisted once and feed every rollup
     and the rejects; call ``release()`` when the outputs are written.
     """
-    clean = PR.distinct_lines(lines)
+    clean = lines.where(F.col("line") != "") if unique else PR.distinct_lines(lines)
     if formats is None:
         formats = PR.detect_log_format(lines)
     parsed = PR.parse_by_detected_format(clean, formats)

@@ -118,6 +118,10 @@ QUARANTINE = StructType(
 # Rejected lines as stored: with the hour of the nearest accepted line before them in their file.
 STORED_REJECTS = StructType([*QUARANTINE.fields, StructField("hour", TimestampType())])
 
+# Lines of files whose format is still open, dated like rejected lines, and the line numbers processed so far.
+HELD_LINES = StructType([*LINES.fields, StructField("hour", TimestampType())])
+LINE_SPANS = StructType([StructField("file", StringType()), StructField("first", LongType()), StructField("last", LongType())])
+
 FORMATS = StructType(
     [
         StructField("file", StringType()),
