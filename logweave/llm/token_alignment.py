@@ -18,7 +18,6 @@ The bitmaps don't travel: each block leaves them in a file of the shared folder.
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -28,13 +27,12 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from logweave.llm.bpe import PATTERN
 from logweave.llm.common import checkpointed, small_batches, storage, text_of
+from logweave.llm.vocabulary import byte_level_vocabulary
 from logweave.llm.words import spaced_words
 from logweave.session import fresh_work_dir
 
@@ -53,13 +51,6 @@ class Alignment:
     documents: DataFrame
 
 
-def _visible_bytes() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for the 256 bytes: visible Latin-1 as it is, the others from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 class _Tokens:
     """What is needed of a vocabulary: each token's length in bytes, and its id as text with the mark that follows it."""
 
@@ -71,19 +62,9 @@ class _Tokens:
 
 class _Tokenizers:
     def __init__(self, byte_level: str, pieces: str) -> None:
-        with open(byte_level, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        to_byte, vocabulary = _visible_bytes(), model["vocab"]
-        ranks = {bytes(map(to_byte.__getitem__, t)): i for t, i in vocabulary.items() if all(c in to_byte for c in t)}
-        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
-        if merged != sorted(merged):
-            raise ValueError(f"{byte_level}: ids must ascend in the order of merges")
-        special = max(merged) + 1
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={t: i for t, i in ranks.items() if i < special}, special_tokens={})
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            tokens[i] = token
-        self.a = _Tokens(tokens, ",", "|")
+        vocabulary = byte_level_vocabulary(byte_level)
+        self.encoding = vocabulary.encoding
+        self.a = _Tokens(vocabulary.tokens, ",", "|")
         self.model = SentencePieceProcessor(model_file=pieces)
         names = list(map(self.model.id_to_piece, range(self.model.get_piece_size())))
         byte = re.compile("<0x([0-9A-F]{2})>")

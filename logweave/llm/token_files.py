@@ -16,6 +16,7 @@ places within the whole corpus.
 
 from __future__ import annotations
 
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -27,9 +28,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from logweave.llm.common import small_batches, storage, text_of
+from logweave.llm.vocabulary import byte_level_vocabulary
 from logweave.llm.words import spaced_words
 
 NO_ID = -(2**63)
@@ -41,59 +42,42 @@ TAIL = string.punctuation.replace("'", "")
 
 
 class _Words(dict):
-    """The ids of words in file format; unknown words are encoded together."""
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        [self.line_feed] = self._ids("\n")
+    """The ids of words in file format, encoded when they first occur."""
+
+    def __init__(self, path: str, special_tokens: bool) -> None:
+        vocabulary = byte_level_vocabulary(path)
+        self.encoding = vocabulary.encoding
+        self.special = re.compile("|".join(map(re.escape, vocabulary.special))) if special_tokens and vocabulary.special else None
+        self.dtype = np.dtype("<u2" if len(vocabulary.tokens) <= 1 << 16 else "<u4")
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(TAIL)
+        if core != word and core[-1:].isalpha():
+            found = self[core] + self[word[len(core) :]]
+        else:
+            found = np.array(self.encoding.encode_ordinary(word), self.dtype).tobytes()
+        self[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [spaced_words(t) if t else [] for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        parted, new = [], set()
-        for word in set().union(*split).difference(self):
-            core = word.rstrip(TAIL)
-            if core != word and core[-1:].isalpha():
-                parted.append((word, core, word[len(core):]))
-                new.add(core)
-                new.add(word[len(core):])
-            else:
-                new.add(word)
-        self._learn([w for w in new if w not in self])
-        for word, core, tail in parted:
-            self[word] = self[core] + self[tail]
-        return [b"".join(map(self.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in long runs, one to a line: between visible characters a line feed is a match of its own."""
-        lines = [w for w in words if w.isprintable() and w[-1:] != " "]
-        for at in range(0, len(lines), 1000):
-            run = lines[at : at + 1000]
-            ids = np.array(self._ids("\n".join(run)), self.dtype)
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(run, [*(np.flatnonzero(ids == self.line_feed) * self.dtype.itemsize).tolist(), len(raw)], strict=True):
-                self[word] = raw[start:end]
-                start = end + self.dtype.itemsize
-        for word in set(words).difference(lines):
-            self[word] = np.array(self._ids(word), self.dtype).tobytes()
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return [b"".join(map(self.__getitem__, spaced_words(t))) if not (self.special and self.special.search(t)) else self._with_special(t) for t in texts]
+
+    def _with_special(self, text: str) -> bytes:
+        return np.array(self.encoding.encode(text, allowed_special="all"), self.dtype).tobytes()
 
 
 @lru_cache(maxsize=1)
-def _words(path: str) -> _Words:
-    return _Words(path)
+def _words(path: str, special_tokens: bool) -> _Words:
+    return _Words(path, special_tokens)
 
 
-def _writer(folder: str, tokenizer: str, end_id: int):
+def _writer(folder: str, tokenizer: str, end_id: int, special_tokens: bool):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words, part = _words(tokenizer), TaskContext.get().partitionId()
+        words, part = _words(tokenizer, special_tokens), TaskContext.get().partitionId()
         store, path = storage(folder)
         end = np.array([end_id], words.dtype).tobytes()
         # A repeated attempt writes files of its own, and the last to finish puts them in place.
@@ -122,12 +106,14 @@ def _writer(folder: str, tokenizer: str, end_id: int):
     return write
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, special_tokens: bool = True) -> None:
     """Encode every text, end it with ``end_id`` and write the files of this module to ``folder``.
 
     ``folder`` is new and on storage that all machines share; ``tokenizer`` is
     the path of a tokenizer file that every machine can read, of a byte-level
-    BPE without normalisation. Documents lie in ascending order of ``doc_id``,
+    BPE without normalisation. The ids are those that the tokenizers library gives for
+    whole texts: the name of a special token in a text becomes its id, unless
+    ``special_tokens`` is off. Documents lie in ascending order of ``doc_id``,
     nulls first, those of one id by their text. A null or empty text has its
     end id alone. An empty table gives an index without parts.
     """
@@ -137,7 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     store.create_dir(path, recursive=True)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of(docs).alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    parts = sorted(ordered.mapInArrow(_writer(folder, tokenizer, end_id), "part int, docs long, tokens long, width int").collect())
+    parts = sorted(ordered.mapInArrow(_writer(folder, tokenizer, end_id, special_tokens), "part int, docs long, tokens long, width int").collect())
     first = np.cumsum([[0, 0], *[[p.docs, p.tokens] for p in parts]], axis=0).tolist()
     spark.createDataFrame([(*p, *start) for p, start in zip(parts, first)], INDEX).coalesce(1).write.parquet(f"{folder}/index")
 

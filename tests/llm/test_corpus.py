@@ -31,7 +31,7 @@ def prose(n: int) -> str:
 
 
 BASE = prose(300)
-TEXTS = [None, "", "   \n\t ", "one", "two words", BASE, BASE, BASE + " more", BASE.replace(" ", "  "), prose(5000), "a\0b  c \n d e f's 12,5%%% \U0001f600 x ", "Tab\tand\r\nline "]
+TEXTS = [None, "", "   \n\t ", "one", "two words", BASE, BASE, BASE + " more", BASE.replace(" ", "  "), prose(5000), "a\0b  c \n d e f's 12,5%%% \U0001f600 x ", "Tab\tand\r\nline ", "ends <|endoftext|> here"]
 ROWS = [(i, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (5, BASE), (5, "same id, other text"), *((100 + i, prose(RNG.randint(1, 60))) for i in range(30))]
 
 
