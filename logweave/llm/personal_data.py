@@ -19,6 +19,8 @@ from logweave.llm.common import text_of
 
 #: Characters before a span in which context words count.
 CONTEXT = 40
+#: Items whose results are gathered together.
+STRETCH = 256
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
@@ -27,6 +29,27 @@ def _let(value: Column, then) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
+def _gathered(items: Column, start: Column, kind: str, step) -> Column:
+    """An array of what ``step(state, item)`` adds for each item: it returns the next state and an array.
+
+    An array is copied whenever it grows, so results are gathered in short
+    stretches: a text with very many spans costs little more for each.
+    """
+    state, made = (lambda acc: acc["state"]), (lambda acc: acc["made"])
+    pair = lambda s, m: F.struct(s.alias("state"), m.alias("made"))
+
+    def one(acc: Column, item: Column) -> Column:
+        after, added = step(state(acc), item)
+        return pair(after, F.concat(made(acc), added))
+
+    def stretch(acc: Column, part: Column) -> Column:
+        inner = F.aggregate(part, pair(state(acc), F.array().cast(kind)), one)
+        return _let(inner, lambda done: pair(state(done), F.concat(made(acc), F.array(made(done)))))
+
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(STRETCH)), lambda at: F.slice(items, at, STRETCH))
+    return F.flatten(F.aggregate(parts, pair(start, F.array().cast(f"array<{kind}>")), stretch, made))
+
+
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -51,8 +74,9 @@ class Kind:
     """A kind of personal data.
 
     ``pattern`` finds spans without overlap from left to right; quantifiers
-    that can't give back without failing are possessive, so long runs cost
-    linear time. ``hint`` must occur in a text for the pattern to be tried.
+    that can't give back without failing are possessive, and a match begins only
+    where a run of its first characters or the rest of one after the last match does,
+    so long runs cost linear time. ``hint`` must occur in a text for the pattern to be tried.
     ``score`` plus 0.4 for a ``context`` word has to reach 0.5.
     """
 
@@ -66,8 +90,8 @@ class Kind:
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 KINDS = (
-    Kind("email", r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "", "mail|contact|write to", 0.6),
-    Kind("ip", r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]\\.[0-9]", "octets", "ip|address|host|server|client", 0.6),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", "", "mail|contact|write to", 0.6),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]\\.[0-9]", "octets", "ip|address|host|server|client", 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][\\x20-]?[0-9]", "card", "card|visa|mastercard|amex|credit|debit|payment", 0.6),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]", "phone", "phone|tel|call|mobile|fax|whatsapp", 0.6),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", "iban", "iban|account|bank|transfer", 0.6),
@@ -97,19 +121,19 @@ def _spans_of(text: Column, kind: Kind, rank: int) -> Column:
 
     def placed(s: Column) -> Column:
         pairs = F.zip_with(F.slice(s["gaps"], 1, F.size(s["found"])), s["found"], lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
-        zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(SPAN).alias("spans"))
+        none = F.array().cast(SPAN)
 
-        def step(done: Column, pair: Column) -> Column:
+        def step(done: Column, pair: Column) -> tuple[Column, Column]:
             start = done["at"] + F.length(pair["gap"])
             end = start + F.length(pair["found"])
             before = F.right(F.concat(done["tail"], pair["gap"]), F.lit(CONTEXT))
             score = F.lit(kind.score) + F.when(F.lower(before).rlike(rf"(?<![a-z])(?:{kind.context})"), 0.4).otherwise(0.0)
             span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
             good = _confirmed(kind, pair["found"]) & (score >= 0.5)
-            return F.struct(end.alias("at"), F.right(F.concat(before, pair["found"]), F.lit(CONTEXT)).alias("tail"),
-                            F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+            state = F.struct(end.alias("at"), F.right(F.concat(before, pair["found"]), F.lit(CONTEXT)).alias("tail"))
+            return state, F.when(good, F.array(span)).otherwise(none)
 
-        return F.aggregate(pairs, zero, step, lambda done: done["spans"])
+        return _let(pairs, lambda p: _gathered(p, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail")), SPAN, step))
 
     return F.when(text.rlike(kind.hint), _let(both, placed)).otherwise(F.array().cast(SPAN))
 
@@ -148,15 +172,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     if "text" not in docs.columns:
         raise ValueError("docs has no column text")
     rows = _once(docs.select(F.struct("*").alias("row"), text_of(docs).alias("text")), ["row", "text"], spans=personal_spans(F.col("text")))
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+    def step(at: Column, span: Column) -> tuple[Column, Column]:
+        gap = F.substring(F.col("text"), at + 1, span["start"] - at)
         fresh = F.array(gap, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["parts"], fresh)).otherwise(done["parts"]).alias("parts"))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, fresh).otherwise(F.array().cast("array<string>"))
 
-    masked = F.aggregate("spans", zero, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    rest = F.substring(F.col("text"), F.array_max(F.transform("spans", lambda s: s["end"])) + 1, F.length("text"))
+    masked = F.concat(F.array_join(_gathered(F.col("spans"), F.lit(0), "array<string>", step), ""), rest)
     rows = _once(rows, ["row"], masked=F.when(F.size("spans") > 0, masked))
     changed = {"text": F.coalesce("masked", "row.text"), "n_chars": F.coalesce(F.length("masked"), "row.n_chars") if "n_chars" in docs.columns else None}
     return rows.select(*[changed[c].cast(docs.schema[c].dataType).alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])
