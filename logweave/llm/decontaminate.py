@@ -22,8 +22,6 @@ from xxhash import xxh64_intdigest
 
 from logweave.llm.common import shingle_hashes, small_batches, text_of
 
-#: Items of one pass over the documents.
-ITEMS_PER_PASS = 20_000
 #: Sums of the same weights in another order differ by less than this part.
 ROUNDING = 1e-9
 
@@ -143,14 +141,11 @@ def item_hits(text: Column, benchmark: DataFrame, least: float = 0.8) -> Column:
     """An array of the benchmark items found in a text, as ``HIT`` describes.
 
     ``benchmark`` has ``item_id`` and ``text``; items without text are skipped
-    and repeated items are looked up once. Items are gathered in sets of about
-    ``ITEMS_PER_PASS``, each searched for separately, so memory stays bounded
-    however many there are.
+    and repeated items are looked up once. The whole benchmark is one index, which the
+    driver and every Python worker hold (about 2 KB for an item of 50 words): a
+    shingle's weight depends on all items that have it.
     """
-    items = benchmark.select("item_id", "text").dropna().distinct()
-    passes = items.count() // ITEMS_PER_PASS + 1
-    turn = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return F.concat(*[_search(text, [tuple(r) for r in items.filter(turn == k).collect()], least) for k in range(passes)])
+    return _search(text, [tuple(r) for r in benchmark.select("item_id", "text").dropna().distinct().collect()], least)
 
 
 def _search(text: Column, items: list[tuple[int, str]], least: float) -> Column:
