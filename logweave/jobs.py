@@ -28,8 +28,10 @@ from logweave.operators.scope import Scope
 from logweave.plans import panels as PN
 from logweave.plans import reports as R
 from logweave.plans import visits as V
+from logweave.plans.unusual import unusual_hours as find_unusual_hours
 from logweave.session import fresh_work_dir, use_utc
 from logweave.sources.logs import read_log_files, read_rotated_logs, read_table
+from logweave.store import reach as RE
 from logweave.store import reconcile as RC
 from logweave.store.store import RollupStore
 
@@ -216,6 +218,18 @@ def reconcile_store_with_logs(spark: SparkSession, tables_dir: str, scope: Scope
     return RC.store_differences(_t(spark, tables_dir, "hourly_requests"), _lines(spark, tables_dir), scope)
 
 
+def visitor_reach(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Estimated visitors per router over the last day, week and month, from stored summaries."""
+    store = RollupStore(spark, store_root or fresh_work_dir(spark, "visitor-summaries"))
+    RE.add_visitor_summaries(store, _t(spark, tables_dir, "hourly_visitors"))
+    return RE.visitor_reach(store)
+
+
+def unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a router's requests or server errors differ strongly from other weeks."""
+    return find_unusual_hours(_t(spark, tables_dir, "hourly_requests"))
+
+
 # -------------------------------------------------------------- reports
 
 def _rq(spark, d):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BinaryType,
     LongType,
     IntegerType,
     StringType,
@@ -122,6 +123,8 @@ STORED_REJECTS = StructType([*QUARANTINE.fields, StructField("hour", TimestampTy
 HELD_LINES = StructType([*LINES.fields, StructField("hour", TimestampType())])
 LINE_SPANS = StructType([StructField("file", StringType()), StructField("first", LongType()), StructField("last", LongType())])
 
+VISITOR_SKETCHES = StructType([StructField("hour", TimestampType()), StructField("router", StringType()), StructField("sketch", BinaryType())])
+
 FORMATS = StructType(
     [
         StructField("file", StringType()),
