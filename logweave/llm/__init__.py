@@ -2,5 +2,5 @@
 
 Every operator takes a DataFrame of documents (``doc_id`` and ``text``; other
 columns are ignored or passed through untouched) and treats a null text as
-empty. The modules are independent of the rest of the library.
+empty. Of the rest of the library the modules use only ``logweave.session``.
 """
