@@ -85,12 +85,18 @@ def status_class(status: Column) -> Column:
     )
 
 
-def _ascii_lower(text: Column) -> Column:
+def page_of(path: Column) -> Column:
+    """The path without its query string."""
+    return F.substring_index(path, "?", 1)
+
+
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case, everything else as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def threat_category(path: Column) -> Column:
-    p = _ascii_lower(path)
+    p = ascii_lower(path)
     chain = None
     for label, needles in THREAT_RULES:
         cond = F.lit(False)

@@ -24,10 +24,13 @@ from logweave.operators import geo as G
 from logweave.operators import parsing as PR
 from logweave.operators import rollups as RU
 from logweave.operators.copies import duplicate_log_files as find_copies
+from logweave.operators.format_changes import log_format_changes as find_format_changes
 from logweave.operators.scope import Scope
 from logweave.plans import panels as PN
 from logweave.plans import reports as R
 from logweave.plans import visits as V
+from logweave.plans.campaigns import scanner_campaigns as find_campaigns
+from logweave.plans.live_pages import closest_live_pages as find_live_pages
 from logweave.plans.unusual import unusual_hours as find_unusual_hours
 from logweave.session import fresh_work_dir, use_utc
 from logweave.sources.logs import read_log_files, read_rotated_logs, read_table
@@ -123,6 +126,17 @@ def log_file_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats(_lines(spark, tables_dir))
 
 
+def log_format_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of one line format in every log file, those of files that change it while open included."""
+    columns = ("file", "line_no", "line")
+    return find_format_changes(_lines(spark, tables_dir).select(*columns).unionByName(_t(spark, tables_dir, "reformatted_lines").select(*columns)))
+
+
+def scanner_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scanning clients grouped by the paths they probe."""
+    return find_campaigns(E.pseudonymize_ips(parse_access_logs(spark, tables_dir), salt_of(spark)))
+
+
 # -------------------------------------------------------------- rollups
 
 def rollup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,6 +458,11 @@ def period_comparison(spark, tables_dir, scope: Scope = COMPARISON_WINDOW):
     return PN.period_comparison(_rq(spark, tables_dir), _vs(spark, tables_dir), scope)
 
 
+def closest_live_pages(spark, tables_dir):
+    """A redirect target for every page that only answers 404."""
+    return find_live_pages(_rq(spark, tables_dir))
+
+
 def approx_daily_visitors(spark, tables_dir):
     return R.approx_daily_visitors(_vs(spark, tables_dir))
 
