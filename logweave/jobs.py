@@ -31,6 +31,7 @@ from logweave.plans import reports as R
 from logweave.plans import visits as V
 from logweave.plans.campaigns import scanner_campaigns as find_campaigns
 from logweave.plans.live_pages import closest_live_pages as find_live_pages
+from logweave.plans.route_patterns import path_patterns as fold_paths
 from logweave.plans.unusual import unusual_hours as find_unusual_hours
 from logweave.session import fresh_work_dir, use_utc
 from logweave.sources.logs import read_log_files, read_rotated_logs, read_table
@@ -463,6 +464,11 @@ def closest_live_pages(spark, tables_dir):
     return find_live_pages(_rq(spark, tables_dir))
 
 
+def path_patterns(spark, tables_dir):
+    """Traffic by route pattern, ids and slugs folded."""
+    return fold_paths(_rq(spark, tables_dir))
+
+
 def approx_daily_visitors(spark, tables_dir):
     return R.approx_daily_visitors(_vs(spark, tables_dir))
 

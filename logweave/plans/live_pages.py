@@ -43,7 +43,7 @@ def closest_live_pages(requests: DataFrame) -> DataFrame:
     found = None
     for level in LEVELS:
         a, b = first_items(missing, level).drop("before"), first_items(live, level).select("item", "target", F.col("size").alias("other"))
-        met = a.join(b, "item").where(sizes_fit(F.col("size"), F.col("other"), level))
+        met = a.join(b, "item").where(sizes_fit(F.col("size"), F.col("other"), level)).drop("item").distinct()
         both = met.withColumn("both", F.size(F.array_intersect(_sequences(F.col("page")), _sequences(F.col("target")))))
         rated = both.withColumn("either", F.col("size") + F.col("other") - F.col("both")).where(F.col("both") * 100 >= F.col("either") * level)
         best = F.min(F.struct((-F.col("both") / F.col("either")).alias("unlike"), "target")).alias("best")

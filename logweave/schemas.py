@@ -125,6 +125,13 @@ LINE_SPANS = StructType([StructField("file", StringType()), StructField("first",
 
 VISITOR_SKETCHES = StructType([StructField("hour", TimestampType()), StructField("router", StringType()), StructField("sketch", BinaryType())])
 
+# Totals of expired days; ``hour`` is the day's midnight.
+ARCHIVED_DAYS = StructType([
+    StructField("hour", TimestampType()), StructField("router", StringType()),
+    *[StructField(c, LongType()) for c in ("hits", "bytes", "duration", "visitors", "day_visitors")]])
+ARCHIVED_LABELS = StructType([
+    StructField("hour", TimestampType()), *[StructField(c, StringType()) for c in ("router", "source", "label")], StructField("hits", LongType())])
+
 FORMATS = StructType(
     [
         StructField("file", StringType()),
