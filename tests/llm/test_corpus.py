@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from logweave.llm import bpe, components, decontaminate, licenses, minhash, personal_data, quality, sharding, simhash, token_files, url_filter
+from logweave.llm import bpe, decontaminate, licenses, minhash, personal_data, quality, sharding, simhash, token_files, url_filter
 from logweave.llm.queries import tokenizer_file
+from logweave.operators.components import connected_components
 from logweave.session import fresh_work_dir
 
 RNG = random.Random(7)
@@ -82,15 +83,10 @@ def test_crowded_buckets_lose_no_link(spark):
     prints = {sum(1 << 5 * k for k in range(8) if n >> k & 1) for n in range(256)} | {1 << 62 | 7 << 41}
     links = simhash.near_links(spark.createDataFrame([(p,) for p in prints], "fp long"))
     assert all((r.a ^ r.b).bit_count() <= 2 for r in links.collect())
-    roots = {r.node: r.root for r in components.connected_components(links).collect()}
+    roots = {r.node: r.root for r in connected_components(links).collect()}
     assert len(roots) == 256 and set(roots.values()) == {0}
 
 
-def test_components_of_a_chain(spark):
-    edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(90, 80), (80, 90), (7, 7)], "x long, y long")
-    assert {(r.node, r.root) for r in components.connected_components(edges).collect()} == {(k, 0) for k in range(41)} | {(80, 80), (90, 80)}
-
-
 def test_encoding_matches_the_library_and_decodes_back(docs, none):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     encoding = tiktoken.Encoding("t", pat_str=bpe.PATTERN, mergeable_ranks=bpe._ranks(path), special_tokens={})
