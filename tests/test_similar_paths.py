@@ -6,7 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 from logweave.plans.campaigns import scanner_campaigns
-from logweave.plans.live_pages import closest_live_pages
+from logweave.plans.live_pages import LONG, closest_live_pages, meeting_points, rarest_first
 
 REQUESTS = "router string, path string, status int, hits long"
 
@@ -39,6 +39,27 @@ def test_targets_are_the_most_similar_live_pages(spark):
     assert closest_live_pages(spark.createDataFrame([], REQUESTS)).count() == 0
 
 
+def test_long_and_short_pages_meet_too(spark):
+    rng = random.Random(5)
+    texts = ["/ab", "/abc", "/aaaaaa"] + ["/" + "".join(rng.choice("abcdefgh") for _ in range(n)) for n in (LONG - 5, LONG, LONG + 4, 2 * LONG, 150)]
+    changed = {text: [text.upper(), text + "b", text[:-1], text[:len(text) * 3 // 4], text + text[1:len(text) // 2][::-1]] for text in texts}
+    live = [page for pages in changed.values() for page in pages if page not in texts]
+    expected = []
+    for page in texts:
+        unlike, target = min((-len(sequences(page) & sequences(t)) / len(sequences(page) | sequences(t) or {""}), t) for t in live)
+        expected.append((page, 1, target, -unlike) if unlike <= -0.5 else (page, 1, "/", 0.0))
+    rows = [("web", page, 404, 1) for page in texts] + [("web", page, 200, 1) for page in live]
+    assert sorted(map(tuple, closest_live_pages(spark.createDataFrame(rows, REQUESTS)).collect())) == sorted(expected)
+
+
+def test_pages_of_one_section_are_hardly_compared(spark):
+    rng = random.Random(6)
+    rows = [(f"/static/js/app.{rng.randrange(16**8):08x}.js", n >= 100) for n in range(3100)]
+    pages = rarest_first(spark.createDataFrame(rows, "page string, live boolean"))
+    missing, live = (meeting_points(pages.where(pages.live == served), 50, not served).select("key", "page") for served in (False, True))
+    assert missing.join(live.withColumnRenamed("page", "target"), "key").count() < 100 * 3000 // 20
+
+
 def test_campaigns_are_chains_of_alike_clients(spark):
     rng = random.Random(4)
     probes = {}
